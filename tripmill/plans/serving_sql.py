@@ -54,6 +54,14 @@ FROM a LEFT JOIN b
 """
 )
 
+# Every request answered: keys, status, flags and served metrics.
+REQUEST_ANSWERING_SQL = (
+    "SELECT request_id, year, month, taxi_type, status, archive_exists, output_exists, total_trips,"
+    " avg_distance, avg_fare, total_revenue, max_distance, min_distance FROM ("
+    + REQUEST_ANSWERS_SQL
+    + ")"
+)
+
 # The monthly file name of each request.
 ARCHIVE_FILE_NAME_SQL = (
     "SELECT request_id, file_name FROM (" + REQUEST_AVAILABILITY_BASE_SQL + ")"
