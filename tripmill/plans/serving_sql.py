@@ -207,3 +207,11 @@ QUEUE_MESSAGE_READ_SQL = """
 SELECT message_key, body, arrived_at FROM trip_messages
 WHERE suffix(message_key, '.json') AND length(body) > 0
 """
+
+# Messages delivered by the discovery stream: key and body.
+MESSAGE_STREAM_DISCOVERY_SQL = """
+SELECT message_key, body FROM trip_messages WHERE suffix(message_key, '.json') AND length(body) > 0
+"""
+
+# Status of every request.
+REQUEST_STREAM_ANSWERING_SQL = "SELECT request_id, status FROM (" + REQUEST_ANSWERS_SQL + ")"
