@@ -87,7 +87,7 @@ def normalize(
             default = contract.default_of(canonical)
             projections.append(F.lit(default).cast(target_type).alias(canonical))
         else:
-            projections.append(F.col(f"`{source}`").cast(target_type).alias(canonical))
+            projections.append(F.col(f"`{source}`").try_cast(target_type).alias(canonical))
     if keep_other_columns:
         for name in stored:
             if name in chosen or name.lower() in canonical_lower:
