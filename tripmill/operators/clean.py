@@ -30,18 +30,36 @@ from tripmill.operators.normalize import FILE_COLUMN
 RULES = ("no_period", "period", "duration", "distance", "fare", "total")
 
 
+def file_fact_columns(file_column: str = FILE_COLUMN, contract: TripContract = TAXI) -> dict[str, Column]:
+    """``taxi_type``, ``file_year`` and ``file_month`` of a file name column."""
+    year, month = naming.period_of(F.col(file_column), contract)
+    return {
+        "taxi_type": naming.taxi_type_of(F.col(file_column), contract),
+        "file_year": year,
+        "file_month": month,
+    }
+
+
 def with_file_facts(
-    df: DataFrame, contract: TripContract = TAXI, file_column: str = FILE_COLUMN
+    df: DataFrame,
+    contract: TripContract = TAXI,
+    file_column: str = FILE_COLUMN,
+    per_file: bool = True,
 ) -> DataFrame:
-    """Add ``taxi_type``, ``file_year`` and ``file_month`` taken from the file name."""
-    year, month = naming.period_of(F.col(file_column), contract)
-    return df.withColumns(
-        {
-            "taxi_type": naming.taxi_type_of(F.col(file_column), contract),
-            "file_year": year,
-            "file_month": month,
-        }
-    )
+    """Add ``taxi_type``, ``file_year`` and ``file_month`` taken from the file name.
+
+    The facts depend on the name alone, so by default they are computed once per
+    distinct file and joined back: the pattern match runs a few thousand times
+    instead of once per trip. The file table is one row per file, which adaptive
+    execution broadcasts at runtime. ``per_file=False`` evaluates the
+    expressions on every row instead, as a streaming query must.
+    """
+    if not per_file:
+        return df.withColumns(file_fact_columns(file_column, contract))
+    files = df.select(file_column).distinct()
+    facts = files.select(file_column, *[c.alias(n) for n, c in file_fact_columns(file_column, contract).items()])
+    joined = df.join(facts, df[file_column].eqNullSafe(facts[file_column]), "left").drop(facts[file_column])
+    return joined.withColumn("taxi_type", F.coalesce(F.col("taxi_type"), F.lit(contract.unknown_type)))
 
 
 def rule_checks(contract: TripContract = TAXI) -> dict[str, Column]:
@@ -67,12 +85,16 @@ def passes(check: Column) -> Column:
 
 
 def keep_rules(df: DataFrame, rules: tuple[str, ...], contract: TripContract = TAXI) -> DataFrame:
-    """Keep rows passing every named rule (a null fails)."""
+    """Keep rows passing every named rule.
+
+    A filter drops rows whose predicate is null, so the plain predicates are
+    used: simple comparisons such as ``trip_distance > 0`` then reach the
+    Parquet reader as pushed filters and skip row groups by their statistics.
+    """
     checks = rule_checks(contract)
     cond = None
     for r in rules:
-        c = passes(checks[r])
-        cond = c if cond is None else cond & c
+        cond = checks[r] if cond is None else cond & checks[r]
     return df.where(cond)
 
 
@@ -101,10 +123,13 @@ def with_derived(df: DataFrame, contract: TripContract = TAXI) -> DataFrame:
 
 
 def clean(
-    df: DataFrame, contract: TripContract = TAXI, file_column: str = FILE_COLUMN
+    df: DataFrame,
+    contract: TripContract = TAXI,
+    file_column: str = FILE_COLUMN,
+    per_file: bool = True,
 ) -> DataFrame:
     """Survivors of every rule with the derived columns; file facts are dropped."""
-    tagged = with_file_facts(df, contract, file_column)
+    tagged = with_file_facts(df, contract, file_column, per_file)
     kept = keep_rules(tagged, RULES, contract)
     return with_derived(kept, contract).drop("file_year", "file_month")
 
