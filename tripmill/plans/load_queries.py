@@ -72,7 +72,7 @@ def trip_file_reload(
 
 
 def trip_append_rerun(spark: SparkSession, base_dir: str, runs: int = 2) -> DataFrame:
-    """The original append behaviour: every file loaded ``runs`` times, each run
+    """Append behaviour: every file loaded ``runs`` times, each run
     appending its trips and one summary row per file."""
     wh = _warehouse(spark, "trip_append_rerun")
     all_trips = trips(spark, base_dir)
@@ -95,7 +95,7 @@ def largest_file(all_trips: DataFrame) -> str:
 def monthly_file_job(
     spark: SparkSession, base_dir: str, file_name: str | None = None
 ) -> DataFrame:
-    """The original one-file job on ``file_name`` (by default the largest file):
+    """The one-file job on ``file_name`` (by default the largest file):
     append its cleaned trips and its summary row; return that summary."""
     all_trips = trips(spark, base_dir)
     name = file_name or largest_file(all_trips)

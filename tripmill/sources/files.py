@@ -7,7 +7,7 @@ and the paths are grouped by schema. Each group is one ordinary Parquet scan
 that keeps the file's base name as ``source_file``; the groups are then
 normalised and unioned by :mod:`tripmill.operators.normalize`.
 
-Only paths and schema strings reach the driver, never rows.
+Only paths and schema strings reach the Spark driver, never rows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@
 
 Two write modes:
 
-``append``  - both writes append, as the original job did: running a file twice
+``append``  - both writes append, one run per file: running a file twice
               doubles its trips and adds a second summary row.
 ``replace`` - idempotent. The trip table gets ``source_file`` as a last partition
               level and is written with dynamic partition overwrite, so reloading
