@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import byte_bpe, chat, mixing, sharding, token_files, toxicity, url_rules, vector_search
+from tripmill.llm import byte_bpe, chat, mixing, near_duplicates, perplexity, sharding, token_files, toxicity, url_rules, vector_search
 from tripmill.sources.tables import read_table
 from tripmill.workspace import new_run_dir
 
@@ -19,6 +19,17 @@ SITE_RULES = (
 SHARDS = 8
 
 
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, base rules and perplexity verdict of every document."""
+    judged = perplexity.with_quality(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of alike texts that every document belongs to."""
+    return near_duplicates.duplicate_classes(read_table(spark, base_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores every document; a fifth of the ids, by checksum, never serves as an example."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
