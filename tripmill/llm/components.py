@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.workspace import new_run_dir
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Writes a table to the shared folder and reads it back: later steps neither repeat its work nor depend on executors."""
-    path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from tripmill.llm.storage import stored
 
 
 def _state(links: DataFrame) -> tuple:

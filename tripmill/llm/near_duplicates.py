@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.components import connected, stored
+from tripmill.llm.components import connected
 from tripmill.llm.dart_minhash import COORDINATES, mix, signatures
 from tripmill.llm.shingles import similarity, text_shingles
+from tripmill.llm.storage import stored
 from tripmill.llm.wordbatch import with_text_columns
 from tripmill.llm.workers import map_batches
 

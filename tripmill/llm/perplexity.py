@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.kneser_ney import Level, corpus_ngrams, model, word_ngrams
+from tripmill.llm.storage import stored
 from tripmill.llm.wordbatch import WordBatch, with_text_columns
-from tripmill.workspace import new_run_dir
 
 ORDER = 4
 SIGNS = b"#*$%&|<>"
@@ -85,10 +85,8 @@ def with_quality(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(corpus_model(docs))
     rows = docs.withColumn("__lang", F.col("lang"))
     counted = with_text_columns(rows, lambda texts: text_counts(texts, sent.value), COUNTS, keep=None if keep is None else [*keep, "__lang"])
-    path = new_run_dir(docs.sparkSession, "text-quality")
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    counted.withColumn("base_failed", failed).write.parquet(path)
-    counted = docs.sparkSession.read.parquet(path)
+    counted = stored(counted.withColumn("base_failed", failed), "text-quality")
 
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     usual = counted.where(~F.col("base_failed")).groupBy(F.col("__lang").alias("__of")).agg(quartiles.alias("q"))

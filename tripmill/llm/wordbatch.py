@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.llm.workers import map_batches
 
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
