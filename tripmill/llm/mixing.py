@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.llm.storage import stored
+
 MOST_REPEATS = 3
 KEY_BINS = 4096
 
@@ -68,7 +70,8 @@ def with_mix(
     # (0, 1]: a uniform variate from the 53 top bits of a hash.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 1) / float(1 << 53)
     rows = docs.select(*keep, F.col("source").alias("__source"), size.alias("size"), (-F.log(uniform) / quality).alias("__key"), F.xxhash64(F.lit(seed + 1), "doc_id").alias("__tie"))
-    rows = rows.withColumn("__bin", F.floor((1 - F.exp(-F.col("__key"))) * KEY_BINS))
+    # Sizes and qualities take a look at every text, so they are found once.
+    rows = stored(rows.withColumn("__bin", F.floor((1 - F.exp(-F.col("__key"))) * KEY_BINS)), "mix")
 
     # One row for each source and bin of keys, whatever the number of documents.
     bins = rows.groupBy("__source", "__bin").agg(F.sum("size").alias("bin_size"))
