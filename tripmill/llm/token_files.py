@@ -13,7 +13,7 @@ import os
 import sys
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from tripmill.llm.wordbatch import text_slices, texts_of
 from tripmill.llm.workers import map_batches
 
 BLOCK_IDS = 1 << 18
+KEPT_WORDS = 600_000
 BLOCKS = "shard int, first long, doc_ids array<long>, lengths array<long>, offsets array<long>, words binary"
 
 
@@ -52,6 +53,7 @@ class WordTokenizer:
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.encode_special_tokens = True
             self.words = regex.compile(_split_pattern(json.loads(self.definition)["pre_tokenizer"]))
+            self.known: dict[str, bytes] = {}
             self.cache = PieceCache(lambda text: text.replace("\n", " ").split(" "), self._piece_ids)
         return self.cache.ids(texts)
 
@@ -61,19 +63,25 @@ class WordTokenizer:
         The library's whole pipeline tracks offsets that nobody needs here, at three times the cost.
         It still takes the few pieces that hold white space of other kinds.
         """
-        plain = [p for p in pieces if p.split() == [p]]
+        plain = [p for p in pieces if p]
+        if len(" ".join(plain).split()) != len(plain):
+            plain = [p for p in plain if p.split() == [p]]
         normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
         if len(normal) != len(plain):
             plain = normal = []
         words = [self.words.findall(p) for p in normal]
-        known = {w: _le32(t.id for t in self.tokenizer.model.tokenize(_byte_letters(w))) for w in set().union(*words)}
-        found = {p: b"".join(map(known.__getitem__, w)) for p, w in zip(plain, words)}
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        tokenize = self.tokenizer.model.tokenize
+        for word in set().union(*words).difference(self.known):
+            self.known[word] = _le32([t.id for t in tokenize(_byte_letters(word))])
+        found = {p: b"".join([self.known[w] for w in ws]) for p, ws in zip(plain, words)}
         rest = [p for p in pieces if p not in found]
         found.update((p, _le32(e.ids)) for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
         return [found[p] for p in pieces]
 
 
-def _le32(ids: Iterable[int]) -> bytes:
+def _le32(ids: list[int]) -> bytes:
     values = array("I", ids)
     if sys.byteorder == "big":
         values.byteswap()
