@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the epoch, rounded down, of a zone-less timestamp.
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp, rounded down.
 
-    Measured as wall-clock distance from 1970-01-01 00:00:00, so the session time
-    zone plays no part. Integer arithmetic only: rounds down before 1970 too.
+    Counted from the calendar day and the clock time as written: a difference of
+    timestamps would pass through the session's zone and its clock changes.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts))
-    return (micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))).cast("long") / F.lit(
-        _MICROS_PER_SECOND
-    ).cast("long")
+    ts = _col(ts)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def whole_second_gap(start: Column | str, end: Column | str) -> Column:

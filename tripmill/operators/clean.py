@@ -41,25 +41,14 @@ def file_fact_columns(file_column: str = FILE_COLUMN, contract: TripContract = T
 
 
 def with_file_facts(
-    df: DataFrame,
-    contract: TripContract = TAXI,
-    file_column: str = FILE_COLUMN,
-    per_file: bool = True,
+    df: DataFrame, contract: TripContract = TAXI, file_column: str = FILE_COLUMN
 ) -> DataFrame:
-    """Add ``taxi_type``, ``file_year`` and ``file_month`` taken from the file name.
+    """Add ``taxi_type``, ``file_year`` and ``file_month`` taken from each row's file name.
 
-    The facts depend on the name alone, so by default they are computed once per
-    distinct file and joined back: the pattern match runs a few thousand times
-    instead of once per trip. The file table is one row per file, which adaptive
-    execution broadcasts at runtime. ``per_file=False`` evaluates the
-    expressions on every row instead, as a streaming query must.
+    Plain column expressions: nothing is shuffled, and facts that a query does not
+    use are never computed.
     """
-    if not per_file:
-        return df.withColumns(file_fact_columns(file_column, contract))
-    files = df.select(file_column).distinct()
-    facts = files.select(file_column, *[c.alias(n) for n, c in file_fact_columns(file_column, contract).items()])
-    joined = df.join(facts, df[file_column].eqNullSafe(facts[file_column]), "left").drop(facts[file_column])
-    return joined.withColumn("taxi_type", F.coalesce(F.col("taxi_type"), F.lit(contract.unknown_type)))
+    return df.withColumns(file_fact_columns(file_column, contract))
 
 
 def rule_checks(contract: TripContract = TAXI) -> dict[str, Column]:
@@ -126,10 +115,9 @@ def clean(
     df: DataFrame,
     contract: TripContract = TAXI,
     file_column: str = FILE_COLUMN,
-    per_file: bool = True,
 ) -> DataFrame:
     """Survivors of every rule with the derived columns; file facts are dropped."""
-    tagged = with_file_facts(df, contract, file_column, per_file)
+    tagged = with_file_facts(df, contract, file_column)
     kept = keep_rules(tagged, RULES, contract)
     return with_derived(kept, contract).drop("file_year", "file_month")
 

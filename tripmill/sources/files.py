@@ -21,10 +21,17 @@ from pyspark.sql import functions as F
 
 from tripmill.contract import TAXI, TripContract
 from tripmill.operators.normalize import FILE_COLUMN, missing_required, normalize_all
+from tripmill.sources.store import decoded
 
 _FOOTER_SCHEMA = "path string, signature string, columns array<string>, error string"
 
 
+def arrow_uri(path: str) -> str:
+    """The same address for pyarrow, which knows the store that Spark calls ``s3a`` or ``s3n`` as ``s3``."""
+    scheme, rest = path.split("://", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
@@ -34,7 +41,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["path"]:
             try:
                 if "://" in path:
-                    fs, inner = pafs.FileSystem.from_uri(path)
+                    fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
                 elif path.startswith("file:"):
                     fs, inner = pafs.LocalFileSystem(), path[len("file:"):]
                 else:
@@ -57,8 +64,7 @@ def footer_report(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def file_base_name() -> F.Column:
     """Decoded base name of the file a row came from."""
-    raw = F.col("_metadata.file_name")
-    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    return decoded(F.col("_metadata.file_name"))
 
 
 def read_trip_files(
