@@ -51,6 +51,8 @@ class RowPermutation:
 
     def _longest_walk(self) -> int:
         beyond = np.arange(self.n, self.side**2, dtype=np.int64)
+        # Only a walk that starts at a row matters, and it enters where no other pair beyond leads.
+        beyond = np.setdiff1d(beyond, self.once(beyond))
         walks = 0
         while len(beyond):
             walks += 1
