@@ -7,12 +7,13 @@ audit the stored summaries and the queue. None of them writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.contract import SUMMARY_KEYS, SUMMARY_METRICS
 from tripmill.functions.formatting import kpi_texts
 from tripmill.functions.messages import triage_columns
+from tripmill.functions.trips import whole_second_gap
 from tripmill.operators import requests as req
 from tripmill.operators.summarize import metric_record, metrics_long, one_per_key, preview
 from tripmill.sources.queue import messages_only
@@ -207,3 +208,24 @@ def message_path_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     )
+
+
+def request_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each request waited from its first ``processing_triggered`` answer to the next ``ready`` one."""
+    answers = read_table(spark, base_dir, "request_answers").where(
+        F.col("request_id").isNotNull() & F.col("answered_at").isNotNull()
+    )
+    triggered = (
+        answers.where(F.col("status") == "processing_triggered")
+        .groupBy("request_id")
+        .agg(F.min("answered_at").alias("triggered_at"))
+    )
+    ready = answers.where(F.col("status") == "ready").select(F.col("request_id").alias("_id"), F.col("answered_at").alias("_at"))
+    later = (F.col("request_id") == F.col("_id")) & (F.col("_at") >= F.col("triggered_at"))
+    first = triggered.join(ready, later, "left").groupBy("request_id", "triggered_at").agg(F.min("_at").alias("ready_at"))
+
+    def fraction(ts: str) -> Column:
+        return F.date_part(F.lit("SECOND"), F.col(ts)).cast("double") - F.second(ts)
+
+    waited = whole_second_gap("triggered_at", "ready_at") + (fraction("ready_at") - fraction("triggered_at"))
+    return first.withColumn("latency_seconds", F.round(waited, 6))

@@ -9,7 +9,7 @@ shuffle, never a whole group on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.contract import SUMMARY_KEYS, TAXI
@@ -344,6 +344,17 @@ def pickup_zone_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     return ranked.select(*SUMMARY_KEYS, F.col("rank").cast("int"), "PULocationID", "trips")
 
 
+def zone_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips from every pickup to every dropoff zone per month and type, the busiest pairs first.
+
+    The ranking sorts one row per pair of zones, whatever the number of trips.
+    """
+    zones = ("PULocationID", "DOLocationID")
+    flows = cleaned_trips(spark, base_dir).groupBy(*SUMMARY_KEYS, *zones).agg(F.count(F.lit(1)).alias("trips"))
+    busiest = Window.partitionBy(*SUMMARY_KEYS).orderBy(F.col("trips").desc(), *zones)
+    return flows.withColumn("rank", F.row_number().over(busiest))
+
+
 # ---------------------------------------------------------------- data quality
 
 
