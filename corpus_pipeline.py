@@ -1,7 +1,8 @@
 """Turns raw documents into a deduplicated, mixed and tokenised training corpus.
 
 Each stage takes the documents that the one before it kept, from Parquet, and
-returns a table; all but the last return documents with their own columns.
+returns a table; all but the last return documents with their own columns, which
+may have any names.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.byte_bpe import with_byte_bpe
+from tripmill.llm.columns import packed, unpacked
 from tripmill.llm.mixing import text_quality, with_mix, word_count
 from tripmill.llm.near_duplicates import without_near_duplicates
 from tripmill.llm.perplexity import with_quality
@@ -21,12 +23,12 @@ from tripmill.workspace import new_run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents with a toxicity score of 0.5 or more."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return with_toxicity(docs, model).where(F.col("score") < 0.5).select(*docs.columns)
+    return unpacked(with_toxicity(packed(docs), model).where(F.col("score") < 0.5), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the base rules or lie outside their language's perplexity band."""
-    return with_quality(docs).where("kept").select(*docs.columns)
+    return unpacked(with_quality(packed(docs, "lang")).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats each document as often as the mix of sources takes it; what it leaves out goes."""
-    mixed = with_mix(docs, word_count(), text_quality(), keep=docs.columns)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies")))).where("copy > 0").select(*docs.columns)
+    mixed = with_mix(packed(docs, "doc_id", "source"), word_count(), text_quality(), keep=["text", "others"])
+    repeated = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return unpacked(repeated, docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.llm.columns import quoted
 from tripmill.llm.storage import stored
 
 MOST_REPEATS = 3
 KEY_BINS = 4096
+NEW_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 
 
 def word_count(text: str = "text") -> Column:
@@ -60,16 +62,18 @@ def with_mix(
     """Adds ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (= copies * size) to every document.
 
     ``docs`` has ``doc_id`` and ``source``, and ``keep`` names the columns to carry along; ``size`` and
-    ``quality`` say how much a document holds and how much it is worth. The draw is a hash of the
+    ``quality`` say how much a document holds and how much it is worth. Columns of ``keep`` with the
+    names of new ones are replaced. The draw is a hash of the
     id and the seed, so reruns agree. Documents without words, null texts among them, are taken
     as often as their source is repeated in full. An empty table stays empty.
 
     A source is never sorted as a whole: its keys are summed in bins, bins below the budget are
     taken at once, and only the bin in which the budget ends is put in order.
     """
+    kept = [quoted(c) for c in keep if c.lower() not in NEW_COLUMNS]
     # (0, 1]: a uniform variate from the 53 top bits of a hash.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 1) / float(1 << 53)
-    rows = docs.select(*keep, F.col("source").alias("__source"), size.alias("size"), (-F.log(uniform) / quality).alias("__key"), F.xxhash64(F.lit(seed + 1), "doc_id").alias("__tie"))
+    rows = docs.select(*kept, F.col("source").alias("__source"), size.alias("size"), (-F.log(uniform) / quality).alias("__key"), F.xxhash64(F.lit(seed + 1), "doc_id").alias("__tie"))
     # Sizes and qualities take a look at every text, so they are found once.
     rows = stored(rows.withColumn("__bin", F.floor((1 - F.exp(-F.col("__key"))) * KEY_BINS)), "mix")
 
@@ -92,4 +96,4 @@ def with_mix(
     # A document belongs to the mix if the budget reaches its middle.
     cut = joined.where(last).withColumn("more", F.col("before") + F.sum("size").over(ordered) - F.col("size") / 2 <= F.col("rest"))
     both = whole.unionByName(cut).withColumn("copies", (F.col("epochs") + F.col("more").cast("int")).cast("int"))
-    return both.select(*keep, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return both.select(*kept, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.llm.columns import packed, unpacked
 from tripmill.llm.components import connected
 from tripmill.llm.dart_minhash import COORDINATES, mix, signatures
 from tripmill.llm.shingles import similarity, text_shingles
@@ -173,9 +174,6 @@ def duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataF
 
 def without_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The first document of each class, as :func:`duplicate_classes` tells them, with all columns of ``docs``."""
-    # Names of its own while the work goes on, so that no column of the input is in the way.
-    own = docs.select(F.col("doc_id"), F.col("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others"))
-    rows, classes = _classes(own, least)
+    rows, classes = _classes(packed(docs, "doc_id"), least)
     repeated = stored(classes.where(~F.col("is_first")).select("row"), "repeated")
-    kept = _by_row(rows, repeated, "left_anti")
-    return kept.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
+    return unpacked(_by_row(rows, repeated, "left_anti"), docs.columns)
