@@ -1,0 +1,127 @@
+"""Counts of neighbouring words over a corpus, and how surprising they make each text.
+
+A word's probability after the word before it is
+``(count of the pair + WEIGHT * spelling) / (count of the word before + WEIGHT)``,
+where ``spelling`` is the word's own probability by its characters. A text is judged
+by the other texts only: its own occurrences are taken off both counts, and what is
+nearly always followed by the same few words does not count, or copies of a text would make it easy.
+
+The counts are a Spark table that grows with the corpus. Its most frequent
+entries are sent to all tasks; texts meet the others in a join. An entry that
+is joined is rare, so no key of the join is hot.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.llm.wordbatch import WordBatch, text_slices, texts_of
+from tripmill.llm.workers import map_batches
+
+WEIGHT = 20.0
+MOST_SENT = 1 << 21
+#: An entry counts if one in so many of its occurrences, or of 64, has a following word of its own.
+FEWEST_AFTER = 4
+#: Stands before the first word of a text.
+START = np.uint64(0x9E3779B97F4A7C15)
+
+
+def pair_keys(batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of the batch's texts, keys of the pair that it ends and of the word before it."""
+    hashes = pd.util.hash_array(np.array([*batch.words, None], dtype=object)[:-1], categorize=False)
+    words = hashes[batch.ids]
+    before = np.roll(words, 1)
+    before[batch.offsets[:-1][batch.lengths > 0]] = START
+    pairs = before * np.uint64(0xBF58476D1CE4E5B9) + words
+    pairs = (pairs ^ (pairs >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return pairs.view(np.int64), before.view(np.int64)
+
+
+def pair_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``key, n`` of all pairs, and of words before others, that many different words follow.
+
+    The words after an entry set bits of a 64-bit map, so that one row per task and entry tells how many they are.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for piece in text_slices(batch, "text"):
+                words = WordBatch(texts_of(piece, "text"))
+                pairs, before = pair_keys(words)
+                # Two places on, the word before is the one that follows this pair.
+                after = np.concatenate([before[2:], np.full(2, START).view(np.int64)])[: len(pairs)]
+                after = np.int64(1) << (after & 63)
+                keys, after = np.concatenate([pairs, before]), np.concatenate([after, after])
+                order = np.argsort(keys)
+                keys, after = keys[order], after[order]
+                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+                columns = [keys[first], np.diff(np.append(first, len(keys))), np.bitwise_or.reduceat(after, first) if len(first) else after]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "after"])
+
+    met = map_batches(docs.select(F.col(text).alias("text")), count, "key long, n long, after long")
+    return met.groupBy("key").agg(F.sum("n").alias("n"), F.bit_count(F.bit_or("after")).alias("after")).where((F.col("after") > 1) & (FEWEST_AFTER * F.col("after") >= F.least("n", F.lit(64)))).select("key", "n")
+
+
+@dataclass
+class FrequentPairs:
+    """Entries with counts of ``least`` or more, sorted by key. With a ``least`` of 2 or less they are the whole table."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
+    least: int = 2
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, 0 for keys that are not here."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+def frequent_pairs(counts: DataFrame, most: int | None = None) -> FrequentPairs:
+    """The most frequent entries, ``most`` at most."""
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("entries")).toPandas().sort_values("n", ascending=False)
+    fits = sizes["entries"].cumsum() <= (MOST_SENT if most is None else most)
+    least = 2 if fits.all() else int(sizes["n"][~fits].max()) + 1
+    sent = counts.where(F.col("n") >= least).toArrow().sort_by("key")
+    return FrequentPairs(sent["key"].to_numpy(), sent["n"].to_numpy(), least)
+
+
+def surprise(batch: WordBatch, spelling: np.ndarray, frequent: FrequentPairs) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Each text's surprise in nats, and the entries that it has yet to look up.
+
+    ``spelling`` is the log probability of each distinct word by its characters. Until
+    :func:`rare_pairs` corrects them, entries that are not among the frequent ones count as unseen in other texts.
+    """
+    texts = len(batch.lengths)
+    text = np.repeat(np.arange(texts), batch.lengths)
+    total, open_entries = np.zeros(texts), []
+    for sign, keys, unseen in zip((1, -1), pair_keys(batch), (np.log(WEIGHT) + spelling[batch.ids], np.full(len(text), np.log(WEIGHT)))):
+        distinct, which = np.unique(keys, return_inverse=True)
+        entries, first, own = np.unique(text * max(1, len(distinct)) + which, return_index=True, return_counts=True)
+        known = frequent.lookup(distinct)[which[first]]
+        with np.errstate(divide="ignore"):
+            seen = np.logaddexp(np.log(np.maximum(known - own, 0)), unseen[first])
+        total -= np.bincount(text[first], weights=sign * own * seen, minlength=texts)
+        rest = first[known == 0] if frequent.least > 2 else first[:0]
+        open_entries.append((text[rest], keys[rest], sign * own[known == 0][: len(rest)], unseen[rest]))
+    text, keys, times, unseen = (np.concatenate(x) for x in zip(*open_entries))
+    order = np.argsort(text, kind="stable")
+    ends = pa.array(np.concatenate(([0], np.cumsum(np.bincount(text, minlength=texts)))).astype(np.int32))
+    lists = {"pair_keys": keys, "pair_times": times.astype(np.int32), "pair_unseen": unseen.astype(np.float32)}
+    return total, {name: pa.ListArray.from_arrays(ends, pa.array(values[order])) for name, values in lists.items()}
+
+
+def rare_pairs(texts: DataFrame, counts: DataFrame, least: int) -> DataFrame:
+    """``__row, __less``: by how much the entries below ``least`` lower the surprise of the texts that have them."""
+    entries = texts.select("__row", F.explode(F.arrays_zip("pair_keys", "pair_times", "pair_unseen")).alias("e"))
+    entries = entries.select("__row", F.col("e.pair_keys").alias("key"), F.col("e.pair_times").alias("times"), F.col("e.pair_unseen").cast("double").alias("unseen"))
+    others = F.col("n") - F.abs("times")
+    less = F.col("times") * (F.log(others + F.exp("unseen")) - F.col("unseen"))
+    return entries.join(counts.where(F.col("n") < least), "key").where(others > 0).groupBy("__row").agg(F.sum(less).alias("__less"))
