@@ -22,7 +22,7 @@ SIGNS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Standard deviations from the median that text may be easier and harder, and the least deviation, in nats.
-EASIER, HARDER, LEAST_SPREAD = 7.0, 12.0, 0.015
+EASIER, HARDER, LEAST_SPREAD = 5.0, 8.0, 0.015
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 PAIRS = "pair_keys array<long>, pair_times array<int>, pair_unseen array<float>"
 
