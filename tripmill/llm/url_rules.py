@@ -34,13 +34,29 @@ def site_rule(host: str, path: str, verdict: str) -> UrlRule:
     return UrlRule(host + path, rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(path) if path else '(?:/|$)'}", tuple(t for t in whole if t), verdict, 1)
 
 
+def word_rules(name: str, words: str, anywhere: bool = False) -> list[UrlRule]:
+    """Rules of one name that block each of some words, or words joined by hyphens, in the host or ``anywhere``, in any case.
+
+    Each word is a rule of its own, found by its own tokens, and stands alone: ``pills`` does not match ``spills``.
+    """
+    start = r"(?i)(?<![a-z0-9])" if anywhere else r"(?i)^(?:[^/]*[^/a-z0-9])?"
+    return [UrlRule(name, rf"{start}{word}(?![a-z0-9])", tuple(word.split("-")), "block") for word in words.split()]
+
+
 #: Patterns for sites that carry little text of worth, whatever else is known about them.
 JUNK_PATTERNS = (
-    UrlRule("link farm", r"^[^/]*\b(?:spam|link)-?farm\b", ("farm",), "block"),
-    UrlRule("casino", r"\b(?:online-)?casino\b", ("casino",), "block"),
-    UrlRule("adult", r"\bxxx\b", ("xxx",), "block"),
-    UrlRule("login page", r"^[^/]+/(?:[^?]*/)?login(?:\.\w+)?/?$", ("login",), "block"),
-    UrlRule("shopping cart", r"^[^/]+/(?:[^?]*/)?cart/?$", ("cart",), "block"),
+    *word_rules("link farm", "spam-farm spamfarm link-farm linkfarm"),
+    *word_rules("casino", "casino casinos", anywhere=True),
+    *word_rules("betting", "bets betting gambling sportsbook bookmaker bookmakers poker slots jackpot jackpots"),
+    *word_rules("adult", "xxx", anywhere=True),
+    *word_rules("adult", "porn porno nsfw hentai escorts camgirls sexcam sexcams"),
+    # Schools and carers for adults are no such sites.
+    UrlRule("adult", r"(?i)^(?:[^/]*[^/a-z0-9])?adult(?![a-z0-9]|-(?:education|learning|literacy|school|care|social)\b)", ("adult",), "block"),
+    *word_rules("pharmacy", "pills viagra cialis levitra tramadol xanax cheap-meds online-pharmacy discount-pharmacy"),
+    *word_rules("advertising", "ads adserver ad-server adservice popunder popunders banners doubleclick"),
+    *word_rules("tracking", "tracker trackers tracking telemetry clicktrack click-track pixel-track"),
+    UrlRule("login page", r"(?i)^[^/]+/(?:[^?]*/)?login(?:\.\w+)?/?$", ("login",), "block"),
+    UrlRule("shopping cart", r"(?i)^[^/]+/(?:[^?]*/)?cart/?$", ("cart",), "block"),
 )
 
 
