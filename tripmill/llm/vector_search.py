@@ -54,9 +54,11 @@ class TopScores:
     def _refine(self, q: int, floor: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Reads exact vectors in order of their upper bounds until no other can be among the best."""
         certain = self.scores[q, -1]
-        if certain == NONE and len(floor) > self.k + 1:
-            # One more than k: the query itself may be among them.
-            certain = np.partition(floor, -self.k - 1)[-self.k - 1] + self.below[q]
+        if certain == NONE:
+            # Rows with the query's own id are no results, however many they are.
+            others = floor[ids != self.query_ids[q]]
+            if len(others) > self.k:
+                certain = np.partition(others, -self.k)[-self.k] + self.below[q]
         near = np.flatnonzero(floor + self.above[q] >= certain)
         near = near[ids[near] != self.query_ids[q]]
         near = near[np.argsort(-floor[near], kind="stable")]
