@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import byte_bpe, chat, mixing, near_duplicates, perplexity, sharding, token_files, toxicity, url_rules, vector_search
+from tripmill.llm import (
+    byte_bpe,
+    chat,
+    clustering,
+    fill_in_middle,
+    mixing,
+    near_duplicates,
+    packing,
+    perplexity,
+    sharding,
+    token_files,
+    toxicity,
+    url_rules,
+    vector_search,
+)
 from tripmill.sources.tables import read_table
 from tripmill.workspace import new_run_dir
 
@@ -85,3 +99,24 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     mix = mixing.with_mix(docs, mixing.word_count(), mixing.text_quality(), keep=["doc_id"])
     return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings, after ten rounds."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", clustering.whole_components().alias("vector"))
+    return clustering.with_clusters(vectors)
+
+
+def fill_in_middle_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearranges every document for fill-in-the-middle training, and rebuilds its text from the result."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle.with_fill_in_middle(docs, keep=["doc_id"])
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("output"), "output_sha256"), (text, "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2,048 tokens."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return packing.with_sequences(packing.token_pieces(docs, with_ids=False)).withColumn("length", F.col("length").cast("long"))
