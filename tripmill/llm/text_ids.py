@@ -45,13 +45,14 @@ class KnownPieces:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces = pa.array([], pa.binary())
+        self.pieces: pa.Array | None = None
         self.found: PieceIds = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def look_up(self, pieces: pa.Array) -> np.ndarray:
         """The place of each of some distinct pieces in ``found``."""
-        if len(self.pieces) > self.most:
+        if self.pieces is None or len(self.pieces) > self.most:
             self._forget()
+            self.pieces = pieces[:0]
         places = pc.index_in(pieces, self.pieces)
         new = pc.is_null(places)
         ids, starts, lengths = self.encode(pieces.filter(new))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import os
-import sys
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,68 +24,73 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmill.llm.packed_ids import pack, unpack
-from tripmill.llm.pieces import PieceCache
-from tripmill.llm.wordbatch import text_slices, texts_of
+from tripmill.llm.text_ids import KnownPieces, PieceIds, valid_texts
+from tripmill.llm.wordbatch import text_slices
 from tripmill.llm.workers import map_batches
 
 BLOCK_IDS = 1 << 18
-KEPT_WORDS = 600_000
+#: White space other than ASCII's, or no text at all.
+OTHER_SPACE = r"[\x1c-\x1f\x{85}\p{Z}]|^$"
+TEXT_BYTES = 16 << 20
 BLOCKS = "shard int, first long, doc_ids array<long>, lengths array<long>, offsets array<long>, words binary"
 
 
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that drops white space, with a cache in each worker.
 
-    Its normaliser and its split pattern never look across a space or a line
-    feed, so pieces between those have the same ids alone as inside their text.
+    Its normaliser and its split pattern never look across ASCII white space, so
+    pieces between it have the same ids alone as inside their text.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.cache: PieceCache | None = None
+        self.known: KnownPieces | None = None
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "cache": None}
+        return {"definition": self.definition, "known": None}
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self.cache is None:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's ids end."""
+        if self.known is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.encode_special_tokens = True
-            self.words = regex.compile(_split_pattern(json.loads(self.definition)["pre_tokenizer"]))
-            self.known: dict[str, bytes] = {}
-            self.cache = PieceCache(lambda text: text.replace("\n", " ").split(" "), self._piece_ids)
-        return self.cache.ids(texts)
+            self.pattern = regex.compile(_split_pattern(json.loads(self.definition)["pre_tokenizer"]) + "| ")
+            self.words = KnownPieces(self._word_ids)
+            self.known = KnownPieces(self._piece_ids)
+        return self.known.ids(pc.ascii_split_whitespace(texts))
 
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of distinct pieces: normalised in one call, then each distinct word goes through the model once.
+    def _piece_ids(self, pieces: pa.Array) -> PieceIds:
+        """Ids of distinct pieces: normalised and split in one call each, so that the model meets only distinct words.
 
-        The library's whole pipeline tracks offsets that nobody needs here, at three times the cost.
-        It still takes the few pieces that hold white space of other kinds.
+        The library's whole pipeline tracks offsets that nobody needs here, at many times the cost.
+        It still takes the few pieces that are empty or hold white space of other kinds.
         """
-        plain = [p for p in pieces if p]
-        if len(" ".join(plain).split()) != len(plain):
-            plain = [p for p in plain if p.split() == [p]]
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
-        if len(normal) != len(plain):
-            plain = normal = []
-        words = [self.words.findall(p) for p in normal]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        tokenize = self.tokenizer.model.tokenize
-        for word in set().union(*words).difference(self.known):
-            self.known[word] = _le32([t.id for t in tokenize(_byte_letters(word))])
-        found = {p: b"".join([self.known[w] for w in ws]) for p, ws in zip(plain, words)}
-        rest = [p for p in pieces if p not in found]
-        found.update((p, _le32(e.ids)) for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
-        return [found[p] for p in pieces]
-
-
-def _le32(ids: list[int]) -> bytes:
-    values = array("I", ids)
-    if sys.byteorder == "big":
-        values.byteswap()
-    return values.tobytes()
+        plain = pc.invert(pc.match_substring_regex(pieces, OTHER_SPACE))
+        text = self.tokenizer.normalizer.normalize_str(" ".join(pieces.filter(plain).to_pylist()))
+        words = pa.array(self.pattern.findall(text), pa.string())
+        ends = np.append(np.flatnonzero(pc.equal(words, " ").to_numpy(zero_copy_only=False)), len(words))
+        together = plain.to_numpy(zero_copy_only=False)
+        if len(ends) != together.sum():
+            together = np.zeros(len(pieces), dtype=bool)
+            words, ends = words[:0], ends[:0]
+        # The space that ends a piece has no ids.
+        ids, stops = self.words.ids(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), words))
+        alone = self.tokenizer.encode_batch_fast(pieces.filter(pa.array(~together)).to_pylist(), add_special_tokens=False)
+        lengths = np.zeros(len(pieces), dtype=np.int32)
+        lengths[together], lengths[~together] = np.diff(stops, prepend=0), [len(a.ids) for a in alone]
+        starts = np.zeros(len(pieces), dtype=np.int32)
+        starts[together] = stops - lengths[together]
+        starts[~together] = len(ids) + np.cumsum(lengths[~together]) - lengths[~together]
+        return np.concatenate([ids, np.array([i for a in alone for i in a.ids], dtype=np.uint32)]), starts, lengths
+
+    def _word_ids(self, words: pa.Array) -> PieceIds:
+        """Ids of distinct words by the model alone; a space has none."""
+        letters = "\n".join(words.to_pylist()).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[ord("\n")])
+        tokenize, space = self.tokenizer.model.tokenize, BYTE_LETTERS[ord(" ")]
+        ids = [[t.id for t in tokenize(word)] if word != space else [] for word in letters] if len(words) else []
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), np.cumsum(lengths, dtype=np.int32) - lengths, lengths
 
 
 def _split_pattern(pre_tokenizer: dict) -> str:
@@ -102,10 +107,6 @@ def _letters_of_bytes() -> dict[int, str]:
 BYTE_LETTERS = _letters_of_bytes()
 
 
-def _byte_letters(word: str) -> str:
-    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 1) -> None:
     """Encodes every document, appends ``end_id``, and writes all ids in ascending order of ``doc_id``.
 
@@ -114,7 +115,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(WordTokenizer(file.read()))
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, place = TaskContext.get().partitionId(), 0
@@ -129,10 +129,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=["shard", "first", "doc_ids", "lengths", "offsets", "words"])
 
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), sent.value.encode(texts_of(part, "text"))):
+            for part in text_slices(batch, "text", TEXT_BYTES):
+                ids, ends = sent.value.encode(valid_texts(part.column("text")))
+                each = np.split(np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1))
+                for doc_id, document in zip(part.column("doc_id").to_pylist(), each):
                     doc_ids.append(doc_id)
-                    waiting.append(np.frombuffer(ids + end, dtype="<u4"))
+                    waiting.append(document)
                     size += len(waiting[-1])
                     if size >= BLOCK_IDS:
                         yield block()
