@@ -87,7 +87,7 @@ def corpus_ngrams(docs: DataFrame, text: str, order: int, fold_case: bool = Fals
     return map_batches(rows, count, "part int, key long, n long").groupBy("part", "key").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray) -> np.ndarray:
     """Discounts for counts of 0, 1, 2 and 3 or more, from the counts of counts."""
     n = [max(1, int((counts == k).sum())) for k in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
@@ -133,7 +133,7 @@ def level(keys: np.ndarray, counts: np.ndarray, order: int, below: Level | None)
     result = Level(keys, np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0), below, BITS * (order - 1))
     if not len(keys):
         return result
-    taken = _discounts(counts)[np.minimum(counts, 3).astype(np.int64)]
+    taken = discounts(counts)[np.minimum(counts, 3).astype(np.int64)]
     result.contexts, first = np.unique(keys >> BITS, return_index=True)
     totals = np.add.reduceat(counts.astype(np.float64), first)
     result.backoff = np.add.reduceat(taken, first) / totals

@@ -1,9 +1,8 @@
 """Quality rules: counts of words, signs and repeats, and perplexity bands for each language.
 
-Words are counted with the word before them over the whole corpus, and a character
-n-gram model spells those that are new there. Text that the model finds far
-harder than a language's usual text is noise, and text that it finds far easier is stock material; both are rejected. The bands follow the quartiles
-of each language, so they need no tuning to a corpus.
+A model of the whole corpus says how surprising each text is. Text that it finds far harder than a language's
+usual text is noise, and text that it finds far easier is stock material; both are rejected. The bands follow
+the quartiles of each language, so they need no tuning to a corpus.
 """
 
 from __future__ import annotations
@@ -12,19 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.kneser_ney import Level, corpus_ngrams, model, word_ngrams
+from tripmill.llm.kneser_ney import word_ngrams
+from tripmill.llm.language_model import ORDER, LanguageModel, fit_language_model
 from tripmill.llm.storage import stored
-from tripmill.llm.word_pairs import FrequentPairs, frequent_pairs, pair_counts, rare_pairs, surprise
 from tripmill.llm.wordbatch import WordBatch, with_text_columns
 
-ORDER = 4
 SIGNS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Standard deviations from the median that text may be easier and harder, and the least deviation, in nats.
-EASIER, HARDER, LEAST_SPREAD = 5.0, 8.0, 0.015
+EASIER, HARDER, LEAST_SPREAD = 6.0, 5.0, 0.015
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
-PAIRS = "pair_keys array<long>, pair_times array<int>, pair_unseen array<float>"
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -49,13 +46,12 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def text_counts(texts: list[bytes], ngrams: Level, pairs: FrequentPairs | None = None) -> dict[str, object]:
-    """The columns of :data:`COUNTS` and :data:`PAIRS` for each text; perplexity is per character and NaN without words."""
+def text_counts(texts: list[bytes], model: LanguageModel) -> dict[str, object]:
+    """The columns of :data:`COUNTS` for each text; perplexity is per character and NaN without words."""
     batch = WordBatch(texts)
     keys, starts = word_ngrams(batch.words, ORDER)
     lengths = np.diff(np.append(starts, len(keys)))
-    spelling = np.add.reduceat(np.log(ngrams.lookup(keys)), starts) if len(keys) else np.zeros(0)
-    nats, open_pairs = surprise(batch, spelling, pairs or FrequentPairs())
+    nats = model.surprise(batch, keys, starts)
     each = [batch.ids[a:b] for a, b in zip(batch.offsets[:-1], batch.offsets[1:])]
     if len(batch.words) >= 1 << 21:
         each = [np.unique(words, return_inverse=True)[1] for words in each]
@@ -67,37 +63,23 @@ def text_counts(texts: list[bytes], ngrams: Level, pairs: FrequentPairs | None =
             "n_dup_lines": np.array([repeated_lines(t) for t in texts]),
             "n_repeat_words": np.array([repeated_words(words) for words in each]),
             "log_perplexity": nats / batch.sum_by_text(lengths),
-            **open_pairs,
         }
 
 
-def corpus_model(docs: DataFrame) -> Level:
-    """The spelling model of all texts. Its n-grams come to the driver: 2**24 rows at most, whatever the corpus."""
-    counts = corpus_ngrams(docs, "text", ORDER).select("key", "n").toPandas().sort_values("key")
-    return model(counts["key"].to_numpy(np.int64), counts["n"].to_numpy(np.float64), ORDER)
-
-
 def with_quality(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds the counts of each text, ``base_failed`` and ``kept`` to every document.
 
     ``docs`` has ``text`` and ``lang``; ``keep`` names the columns to carry along, all by default, and
     existing columns with the names of new ones are replaced. A text fails the base rules with fewer than 50
-    words or when over half of its words repeat. Null and empty texts have no words and fail. A null
-    language has a band of its own. Counts are written to the shared folder once and read
-    for the bands and for the verdicts.
+    words or when over half of its words repeat. Null and empty texts have no words and fail; long texts are
+    read whole. A null language has a band of its own. Repeated rows are judged alike, and an empty table stays empty.
+    Counts are written to the shared folder once and read for the bands and for the verdicts.
     """
-    pairs = stored(pair_counts(docs), "word-pairs")
-    frequent = frequent_pairs(pairs)
-    sent = docs.sparkSession.sparkContext.broadcast((corpus_model(docs), frequent))
+    sent = docs.sparkSession.sparkContext.broadcast(fit_language_model(docs))
     rows = docs.withColumn("__lang", F.col("lang"))
-    counted = with_text_columns(rows, lambda texts: text_counts(texts, *sent.value), f"{COUNTS}, {PAIRS}", keep=None if keep is None else [*keep, "__lang"])
+    counted = with_text_columns(rows, lambda texts: text_counts(texts, sent.value), COUNTS, keep=None if keep is None else [*keep, "__lang"])
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    counted = stored(counted.withColumn("base_failed", failed).withColumn("__row", F.monotonically_increasing_id()), "text-quality")
-    if frequent.least > 2:
-        found = stored(rare_pairs(counted, pairs, frequent.least), "rare-pairs")
-        less = F.coalesce("__less", F.lit(0.0)) / (F.col("word_chars") + F.col("n_words"))
-        counted = counted.join(found, "__row", "left").withColumn("log_perplexity", F.col("log_perplexity") - less).drop("__less")
-    counted = counted.drop("__row", "pair_keys", "pair_times", "pair_unseen")
+    counted = stored(counted.withColumn("base_failed", failed), "text-quality")
 
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     usual = counted.where(~F.col("base_failed")).groupBy(F.col("__lang").alias("__of")).agg(quartiles.alias("q"))

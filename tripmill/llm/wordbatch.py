@@ -66,6 +66,11 @@ class WordBatch:
         """Occurrences of each distinct word."""
         return np.bincount(self.ids, minlength=len(self.words))
 
+    def texts_with(self) -> np.ndarray:
+        """How many of the texts have each distinct word."""
+        text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.bincount(np.unique(text * max(1, len(self.words)) + self.ids) % max(1, len(self.words)), minlength=len(self.words))
+
     def sum_by_text(self, per_word: np.ndarray) -> np.ndarray:
         """Sum over each text's words of a value known per distinct word; 0 for a text without words."""
         totals = np.concatenate(([0], np.cumsum(per_word[self.ids]))) if len(self.ids) else np.zeros(1)
