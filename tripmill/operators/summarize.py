@@ -99,3 +99,19 @@ def metrics_long(chosen: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataF
     wide = chosen.select(*keys, *[F.col(m).cast("double").alias(m) for m in CHART_METRICS])
     long = wide.unpivot(list(keys), list(CHART_METRICS), "metric", "value")
     return long.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
+
+
+def compare_summaries(before: DataFrame, after: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
+    """Both states of each period side by side, with the change in trips and, in cents, in revenue; an absent period counts as 0."""
+    old = before.select(*keys, *[F.col(m).alias(f"{m}_before") for m in SUMMARY_METRICS])
+    new = after.select(*keys, *[F.col(m).alias(f"{m}_after") for m in SUMMARY_METRICS])
+
+    def change(metric: str) -> Column:
+        return F.coalesce(F.col(f"{metric}_after"), F.lit(0)) - F.coalesce(F.col(f"{metric}_before"), F.lit(0))
+
+    return old.join(new, list(keys), "full").select(
+        *keys,
+        *[f"{m}_{state}" for m in SUMMARY_METRICS for state in ("before", "after")],
+        change("total_trips").alias("total_trips_change"),
+        F.round(change("total_revenue"), 2).alias("total_revenue_change"),
+    )

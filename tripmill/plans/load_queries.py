@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.contract import LAYOUT, SUMMARY_SCHEMA
 from tripmill.operators import clean as cleaning
-from tripmill.operators.load import load_trip_files, report_frame, run_monthly_file
-from tripmill.operators.normalize import FILE_COLUMN
-from tripmill.operators.summarize import conform_summary, summarize
+from tripmill.operators.load import load_file_contents, load_trip_files, report_frame, run_monthly_file
+from tripmill.operators.normalize import FILE_COLUMN, normalize_all
+from tripmill.operators.summarize import compare_summaries, conform_summary, summarize
 from tripmill.plans.inputs import trips
 from tripmill.plans.trip_queries import quarantined_rows
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import CORRECTION_TABLES, read_table, trip_tables
 from tripmill.sources.warehouse import TripWarehouse, import_summaries, merge_summaries
 from tripmill.workspace import new_run_dir
 
@@ -71,6 +72,37 @@ def trip_file_reload(
     return wh.read_summary()
 
 
+def reload_corrections(spark: SparkSession, corrected: DataFrame, wh: TripWarehouse) -> DataFrame:
+    """Replace the stored trips of every file in ``corrected``; return each period's summary before and after.
+
+    Only the files' own partitions and the summaries of their periods are written, so a second
+    reload leaves both tables as they are.
+    """
+    before = f"{new_run_dir(spark, 'summary_before')}/summary"
+    wh.read_summary().write.parquet(before)
+    _write_report(spark, wh, load_trip_files(spark, corrected, wh, "replace"), "reload_report")
+    return compare_summaries(spark.read.schema(SUMMARY_SCHEMA).parquet(before), wh.read_summary())
+
+
+def reload_after_correction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every trip file, then the corrected ones, and report what changed in each period."""
+    wh = _warehouse(spark, "reload_after_correction")
+    load_trip_files(spark, trips(spark, base_dir), wh, "replace")
+    return reload_corrections(spark, normalize_all(trip_tables(spark, base_dir, CORRECTION_TABLES)), wh)
+
+
+def archive_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the batch job on every Parquet file of the archive; one row for each with its outcome and figures.
+
+    The outcomes, with a reason for each failed file, are also written as ``load_report``.
+    """
+    wh = _warehouse(spark, "archive_file_load")
+    path = F.col("path")
+    archived = read_table(spark, base_dir, "bucket_files").where(path.startswith(LAYOUT.archive) & path.endswith(".parquet"))
+    load_file_contents(spark, archived, wh).write.parquet(f"{wh.root}/load_report")
+    return spark.read.parquet(f"{wh.root}/load_report").drop("reason")
+
+
 def trip_append_rerun(spark: SparkSession, base_dir: str, runs: int = 2) -> DataFrame:
     """Append behaviour: every file loaded ``runs`` times, each run
     appending its trips and one summary row per file."""

@@ -17,6 +17,7 @@ from tripmill.functions.trips import whole_second_gap
 from tripmill.operators import requests as req
 from tripmill.operators.summarize import metric_record, metrics_long, one_per_key, preview
 from tripmill.sources.queue import messages_only
+from tripmill.sources.store import layer_coverage
 from tripmill.sources.store import store_listing as listing_of
 from tripmill.sources.tables import read_table
 
@@ -229,3 +230,8 @@ def request_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
     waited = whole_second_gap("triggered_at", "ready_at") + (fraction("ready_at") - fraction("triggered_at"))
     return first.withColumn("latency_seconds", F.round(waited, 6))
+
+
+def layer_coverage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which layers of the store hold each month and taxi type, to find months never processed or half written."""
+    return layer_coverage(read_table(spark, base_dir, "store_objects"))

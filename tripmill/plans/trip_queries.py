@@ -16,6 +16,7 @@ from tripmill.contract import SUMMARY_KEYS, TAXI
 from tripmill.functions import naming, trips as trip_fns
 from tripmill.operators import clean as cleaning
 from tripmill.operators.normalize import FILE_COLUMN, missing_required, resolve_columns
+from tripmill.operators.occupancy import underway_peak
 from tripmill.operators.summarize import conform_summary, summarize, top_per_group
 from tripmill.plans.inputs import CANONICAL_TRIP_COLUMNS, cleaned_trips, trips
 from tripmill.sources.tables import trip_tables
@@ -451,3 +452,7 @@ def quarantined_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "total_amount",
     )
 
+
+def trips_underway_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most trips under way at one moment in each month and taxi type, and when: the fleet that the month needed."""
+    return underway_peak(cleaned_trips(spark, base_dir))

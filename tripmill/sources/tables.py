@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TRIP_TABLES = ("yellow_trips", "green_trips")
+CORRECTION_TABLES = ("yellow_corrections", "green_corrections")
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -16,7 +16,7 @@ Two write modes:
 A partition that must become empty (a reloaded file whose rows no longer
 survive, a period left without trips) is emptied with ``INSERT OVERWRITE ...
 PARTITION (...)`` through a temporary external table, so Spark itself resolves
-and escapes the partition path. Do not mix the two modes under one root.
+and escapes the partition path. Partitions that hold no rows are left alone. Do not mix the two modes under one root.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmill.contract import LAYOUT, SUMMARY_SCHEMA, StoreLayout
@@ -125,12 +126,12 @@ class TripWarehouse:
         keys: Sequence[str],
         values: Iterable[tuple],
     ) -> None:
-        values = list(values)
-        if not values or not self._exists(path):
+        key_fields = [schema[k] if k in schema.names else T.StructField(k, T.StringType()) for k in keys]
+        values = self._stored(path, key_fields, list(values))
+        if not values:
             return
         name = f"tripmill_clear_{uuid.uuid4().hex[:12]}"
         data_fields = [f for f in schema if f.name not in keys]
-        key_fields = [schema[k] if k in schema.names else T.StructField(k, T.StringType()) for k in keys]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields + key_fields)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "
@@ -151,12 +152,15 @@ class TripWarehouse:
 
     # ------------------------------------------------------------------ helpers
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.schema("_probe int").parquet(path)
-            return True
-        except AnalysisException:
-            return False
+    def _stored(self, path: str, key_fields: list[T.StructField], values: list[tuple]) -> list[tuple]:
+        """Those partitions of ``values`` that hold rows. Only partition names and row counts are read."""
+        if not values:
+            return []
+        keys = T.StructType(key_fields)
+        wanted = self.spark.createDataFrame(values, keys)
+        # One row for each partition that a run may have to empty.
+        held = self._read(path, keys).join(F.broadcast(wanted), keys.fieldNames(), "left_semi")
+        return [tuple(row) for row in held.distinct().collect()]
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         """Read with an explicit schema; a table never written reads as empty."""
