@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from conftest import data_root, sorted_rows
+from tripmill.plans import load_queries as lq
 from tripmill.plans import serving_queries as sv
 from tripmill.plans import serving_sql as ss
 from tripmill.plans import trip_queries as tq
@@ -45,6 +46,9 @@ CASES = [
     (tq.data_quality_by_file, ts.DATA_QUALITY_BY_FILE_SQL),
     (tq.late_trip_report, ts.LATE_TRIP_REPORT_SQL),
     (tq.duplicate_trip_report, ts.DUPLICATE_TRIP_REPORT_SQL),
+    (tq.trips_underway_peak, ts.TRIPS_UNDERWAY_PEAK_SQL),
+    (lq.reload_after_correction, ts.RELOAD_AFTER_CORRECTION_SQL),
+    (sv.layer_coverage_audit, ss.LAYER_COVERAGE_SQL),
     (tq.quarantined_rows, ts.REJECTED_TRIP_QUARANTINE_SQL),
     (sv.archive_file_name, ss.ARCHIVE_FILE_NAME_SQL),
     (sv.storage_keys, ss.STORAGE_KEYS_SQL),

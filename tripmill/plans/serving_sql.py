@@ -215,3 +215,28 @@ SELECT message_key, body FROM trip_messages WHERE suffix(message_key, '.json') A
 
 # Status of every request.
 REQUEST_STREAM_ANSWERING_SQL = "SELECT request_id, status FROM (" + REQUEST_ANSWERS_SQL + ")"
+
+# Keys of each layer by month and taxi type, from one statement for each kind of key.
+LAYER_COVERAGE_SQL = """
+WITH files AS (
+  SELECT split_part(path, '/', 1) AS layer, split_part(path, '/', 3) AS name FROM store_objects
+  WHERE path LIKE '%.parquet' AND (path LIKE 'archive/taxis/%' OR path LIKE 'raw/taxis/%') AND path NOT LIKE '%/%/%/%'
+),
+found AS (
+  SELECT layer, TRY_CAST(regexp_extract(name, '([0-9]{4})-([0-9]{2})', 1) AS INTEGER) AS year,
+    TRY_CAST(regexp_extract(name, '([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS month,
+    CASE WHEN lower(name) LIKE '%yellow%' THEN 'yellow' WHEN lower(name) LIKE '%green%' THEN 'green' ELSE 'unknown' END AS taxi_type
+  FROM files
+  UNION ALL
+  SELECT 'processed', TRY_CAST(split_part(split_part(path, '/', 4), '=', 2) AS INTEGER),
+    TRY_CAST(split_part(split_part(path, '/', 5), '=', 2) AS INTEGER), substr(split_part(path, '/', 3), 11)
+  FROM store_objects WHERE path LIKE 'processed/taxis/taxi_type=%/year=%/month=%/_%'
+  UNION ALL
+  SELECT 'output', TRY_CAST(split_part(split_part(path, '/', 3), '=', 2) AS INTEGER),
+    TRY_CAST(split_part(split_part(path, '/', 4), '=', 2) AS INTEGER), substr(split_part(path, '/', 5), 11)
+  FROM store_objects WHERE path LIKE 'output/taxis/year=%/month=%/taxi_type=%/_%'
+)
+SELECT year, month, taxi_type, count(*) FILTER (layer = 'archive') AS archive_files, count(*) FILTER (layer = 'raw') AS raw_files,
+  count(*) FILTER (layer = 'processed') AS processed_objects, count(*) FILTER (layer = 'output') AS output_objects
+FROM found WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month, taxi_type
+"""

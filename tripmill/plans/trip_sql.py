@@ -329,3 +329,36 @@ UNION ALL
 SELECT source_file, CAST(sum(n) AS BIGINT), count(*), CAST(sum(n) - count(*) AS BIGINT)
 FROM (SELECT *, count(*) AS n FROM green_trips GROUP BY ALL) GROUP BY source_file
 """
+
+# The most trips of a group under way at once, from a running sum over all its events.
+TRIPS_UNDERWAY_PEAK_SQL = (
+    "WITH t AS ("
+    + CLEANED_TRIPS_SQL
+    + """),
+e AS (SELECT year, month, taxi_type, pickup_datetime AS moment, 1 AS change FROM t
+      UNION ALL SELECT year, month, taxi_type, dropoff_datetime, -1 FROM t),
+m AS (SELECT year, month, taxi_type, moment, sum(change) AS change FROM e GROUP BY ALL),
+r AS (SELECT *, sum(change) OVER (PARTITION BY year, month, taxi_type ORDER BY moment) AS underway FROM m)
+SELECT year, month, taxi_type, CAST(underway AS BIGINT) AS peak_trips, moment AS peak_at FROM r
+QUALIFY row_number() OVER (PARTITION BY year, month, taxi_type ORDER BY underway DESC, moment) = 1
+"""
+)
+
+CORRECTED_FILES_SQL = CANONICAL_TRIPS_SQL.replace("_trips", "_corrections")
+
+# All trips once each corrected file has taken the place of the file of the same name.
+TRIPS_AFTER_CORRECTION_SQL = (
+    "SELECT * FROM (" + CANONICAL_TRIPS_SQL + ") WHERE source_file NOT IN (SELECT source_file FROM (" + CORRECTED_FILES_SQL + ")) UNION ALL " + CORRECTED_FILES_SQL
+)
+
+RELOAD_AFTER_CORRECTION_SQL = (
+    "SELECT year, month, taxi_type, "
+    + ", ".join(f"b.{m} AS {m}_before, a.{m} AS {m}_after" for m in ("total_trips", "avg_distance", "avg_fare", "total_revenue", "max_distance", "min_distance"))
+    + """, coalesce(a.total_trips, 0) - coalesce(b.total_trips, 0) AS total_trips_change,
+  round(coalesce(a.total_revenue, 0) - coalesce(b.total_revenue, 0), 2) AS total_revenue_change
+FROM ("""
+    + MONTHLY_TRIP_SUMMARY_SQL
+    + ") b FULL JOIN ("
+    + MONTHLY_TRIP_SUMMARY_SQL.replace(CANONICAL_TRIPS_SQL, TRIPS_AFTER_CORRECTION_SQL)
+    + ") a USING (year, month, taxi_type)"
+)
