@@ -20,6 +20,8 @@ from tripmill.sources.queue import messages_only
 from tripmill.sources.store import layer_coverage
 from tripmill.sources.store import store_listing as listing_of
 from tripmill.sources.tables import read_table
+from tripmill.sources.warehouse import TripWarehouse, import_summaries
+from tripmill.workspace import new_run_dir
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,10 +118,13 @@ def kpi_dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary_partition_read(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored summary rows of every requested key, with the real key values."""
-    return req.requested_summaries(_requests(spark, base_dir), _summaries(spark, base_dir)).select(
-        *SUMMARY_KEYS, *SUMMARY_METRICS
-    )
+    """Stored summary rows of every requested key, with the real key values.
+
+    The summary lies in the store as it does after a load, partitioned by the keys, and only requested partitions are read.
+    """
+    wh = TripWarehouse(spark, new_run_dir(spark, "summary_partition_read"))
+    import_summaries(wh, _summaries(spark, base_dir))
+    return req.requested_summaries(_requests(spark, base_dir), wh.read_summary()).select(*SUMMARY_KEYS, *SUMMARY_METRICS)
 
 
 def stored_summary_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +226,7 @@ def request_latency(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("request_id")
         .agg(F.min("answered_at").alias("triggered_at"))
     )
-    ready = answers.where(F.col("status") == "ready").select(F.col("request_id").alias("_id"), F.col("answered_at").alias("_at"))
+    ready = answers.where(F.col("status") == "ready").select(F.col("request_id").alias("_id"), F.col("answered_at").alias("_at")).distinct()
     later = (F.col("request_id") == F.col("_id")) & (F.col("_at") >= F.col("triggered_at"))
     first = triggered.join(ready, later, "left").groupBy("request_id", "triggered_at").agg(F.min("_at").alias("ready_at"))
 

@@ -272,30 +272,24 @@ def yearly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def month_over_month_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's trips and revenue next to the calendar month before, same type.
 
-    The join is between two copies of the monthly totals - one row per month and
-    type - so its size is set by the calendar, not by the trips.
+    The month before is the row before, if the two adjoin. The window runs over the monthly
+    totals - one row per month and type - so its size is set by the calendar, not by the trips.
     """
     monthly = (
         cleaned_trips(spark, base_dir)
         .groupBy(*SUMMARY_KEYS)
         .agg(F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
     )
-    prev = monthly.select(
-        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).alias("year"),
-        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).alias("month"),
-        "taxi_type",
-        F.col("total_trips").alias("prev_total_trips"),
-        F.col("total_revenue").alias("prev_total_revenue"),
-    ).where(F.col("month").between(1, 12))
-    joined = monthly.join(prev, list(SUMMARY_KEYS), "left")
-    return joined.select(
+    number = F.col("year") * 12 + F.col("month")
+    before = Window.partitionBy("taxi_type").orderBy("year", "month")
+    adjoins = number - F.lag(number).over(before) == 1
+    return monthly.select(
         *SUMMARY_KEYS,
         "total_trips",
         "total_revenue",
-        "prev_total_trips",
-        "prev_total_revenue",
-        (F.col("total_trips").cast("double") / F.col("prev_total_trips") - 1).alias("trips_change"),
-    )
+        F.when(adjoins, F.lag("total_trips").over(before)).alias("prev_total_trips"),
+        F.when(adjoins, F.lag("total_revenue").over(before)).alias("prev_total_revenue"),
+    ).withColumn("trips_change", F.col("total_trips").cast("double") / F.col("prev_total_trips") - 1)
 
 
 # Relative rank error of the approximate percentiles: 1 / accuracy.

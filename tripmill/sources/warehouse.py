@@ -79,8 +79,11 @@ class TripWarehouse:
         return parts + (FILE_COLUMN,) if mode == "replace" else parts
 
     def write_trips(self, cleaned: DataFrame, mode: str) -> None:
+        """Store cleaned trips. Rows are first dealt by partition, so that each gets few files; Spark cuts
+        a partition above the advisory size into several tasks, and joins small ones."""
         _check_mode(mode)
-        writer = cleaned.write.partitionBy(*self.trip_partitions(mode))
+        partitions = self.trip_partitions(mode)
+        writer = cleaned.hint("rebalance", *(F.col(p) for p in partitions)).write.partitionBy(*partitions)
         if mode == "replace":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
@@ -163,13 +166,17 @@ class TripWarehouse:
         return [tuple(row) for row in held.distinct().collect()]
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        """Read with an explicit schema; a table never written reads as empty."""
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, path, schema)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read with an explicit schema; a table never written reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _check_mode(mode: str) -> None:
