@@ -27,7 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNKS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 UNEVEN = re.compile(r"\s |\0")
 NO_PAIR = np.int32(2**31 - 1)
-CELLS = 1 << 20
+CELLS = 1 << 18
+#: Texts that a worker encodes, decodes and hands on at once.
+TEXT_BYTES = 2 << 20
 LONGEST_ROW = 2048
 
 
@@ -218,7 +220,7 @@ def with_byte_bpe(docs: DataFrame, ranks_path: str | None = None, keep: list[str
         ids = sent.value.encode(texts)
         return {"token_ids": ids, "decoded": [sent.value.decode(i) for i in ids]}
 
-    return with_text_columns(docs, both, "token_ids binary, decoded binary", keep=keep)
+    return with_text_columns(docs, both, "token_ids binary, decoded binary", keep=keep, max_bytes=TEXT_BYTES)
 
 
 def with_token_digests(docs: DataFrame, ranks_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -236,7 +238,7 @@ def with_token_digests(docs: DataFrame, ranks_path: str | None = None, keep: lis
             found["decoded_sha256"].append(hashlib.sha256(sent.value.decode(ids)).hexdigest())
         return found
 
-    return with_text_columns(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep=keep)
+    return with_text_columns(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep=keep, max_bytes=TEXT_BYTES)
 
 
 def default_ranks() -> str:

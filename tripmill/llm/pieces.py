@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-KEPT_CHARACTERS = 30_000_000
+KEPT_CHARACTERS = 15_000_000
 TOGETHER = 2_000_000
 
 

@@ -83,8 +83,9 @@ def with_text_columns(
     schema: str,
     text: str = "text",
     keep: list[str] | None = None,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Adds columns that ``compute`` makes from the whole texts of a run of rows.
+    """Adds columns that ``compute`` makes from the whole texts of a run of rows, which hold about ``max_bytes``.
 
     ``keep`` names the columns to carry along, all of them by default. A new
     column takes the place of an existing one of the same name. ``compute`` gets
@@ -99,7 +100,7 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "__text"):
+            for part in text_slices(batch, "__text", max_bytes):
                 made = compute(texts_of(part, "__text"))
                 columns = [*part.columns[: len(kept)], *(pa.array(made[f.name], to_arrow_type(f.dataType)) for f in new)]
                 yield pa.RecordBatch.from_arrays(columns, names=out.fieldNames())
