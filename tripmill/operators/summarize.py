@@ -32,6 +32,39 @@ def summarize(cleaned: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFra
     return cleaned.groupBy(*keys).agg(*summary_aggregates())
 
 
+def trip_sums(kept: Column) -> list[Column]:
+    """What those trips of a group that are ``kept`` add to a summary; :func:`summarize_sums` combines groups."""
+
+    def of(column: str) -> Column:
+        return F.when(kept, F.col(column))
+
+    return [
+        F.count_if(kept).alias("total_trips"),
+        F.sum(of("trip_distance")).alias("distance_sum"),
+        F.sum(of("fare_amount")).alias("fare_sum"),
+        F.sum(of("total_amount")).alias("total_revenue"),
+        F.max(of("trip_distance")).alias("max_distance"),
+        F.min(of("trip_distance")).alias("min_distance"),
+    ]
+
+
+def summarize_sums(sums: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
+    """The summary of all trips behind ``sums``. A key without trips gets no row."""
+    total = F.sum("total_trips")
+    return (
+        sums.where(F.col("total_trips") > 0)
+        .groupBy(*keys)
+        .agg(
+            total.alias("total_trips"),
+            (F.sum("distance_sum") / total).alias("avg_distance"),
+            (F.sum("fare_sum") / total).alias("avg_fare"),
+            F.sum("total_revenue").alias("total_revenue"),
+            F.max("max_distance").alias("max_distance"),
+            F.min("min_distance").alias("min_distance"),
+        )
+    )
+
+
 def conform_summary(df: DataFrame) -> DataFrame:
     """Select and cast the nine summary columns in their canonical order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA])

@@ -1,7 +1,9 @@
-"""The two tables the batch job maintains under a store root.
+"""The tables the batch job maintains under a store root.
 
 * cleaned trips, ``processed/taxis/``, partitioned by ``taxi_type, year, month``;
-* the monthly summary, ``output/taxis/``, partitioned by ``year, month, taxi_type``.
+* the monthly summary, ``output/taxis/``, partitioned by ``year, month, taxi_type``;
+* what each file adds to its month's summary, ``file_sums/``, partitioned like the summary
+  (``replace`` mode only).
 
 Two write modes:
 
@@ -10,7 +12,7 @@ Two write modes:
 ``replace`` - idempotent. The trip table gets ``source_file`` as a last partition
               level and is written with dynamic partition overwrite, so reloading
               a file replaces exactly its own rows. The summary is recomputed for
-              the touched periods from the stored trips (never by averaging
+              the touched periods from the sums of their files (never by averaging
               averages) and written with dynamic overwrite, one row per period.
 
 A partition that must become empty (a reloaded file whose rows no longer
@@ -54,6 +56,23 @@ CLEANED_TRIP_SCHEMA = T.StructType(
 )
 
 
+# One row for each file of a period; a file without surviving trips has 0 trips.
+FILE_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("total_trips", T.LongType()),
+        T.StructField("distance_sum", T.DoubleType()),
+        T.StructField("fare_sum", T.DoubleType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("max_distance", T.DoubleType()),
+        T.StructField("min_distance", T.DoubleType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("taxi_type", T.StringType()),
+    ]
+)
+
+
 def _join(root: str, prefix: str) -> str:
     return f"{root.rstrip('/')}/{prefix.strip('/')}"
 
@@ -71,6 +90,7 @@ class TripWarehouse:
         self.layout = layout
         self.trips_path = _join(self.root, layout.processed)
         self.summary_path = _join(self.root, layout.output)
+        self.sums_path = _join(self.root, "file_sums")
 
     # ------------------------------------------------------------------ trips
 
@@ -111,12 +131,29 @@ class TripWarehouse:
             *[f.name for f in SUMMARY_SCHEMA]
         )
 
+    # -------------------------------------------------------------- file sums
+
+    def write_file_sums(self, sums: DataFrame) -> None:
+        """Replace the sums of every period in ``sums``, which may itself read the stored ones:
+        Spark swaps partitions only when all new files are written."""
+        periods = self.layout.summary_partitions
+        rows = sums.select(*FILE_SUMS_SCHEMA.names).hint("rebalance", *(F.col(p) for p in periods))
+        writer = rows.write.partitionBy(*periods).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.sums_path)
+
+    def read_file_sums(self) -> DataFrame:
+        return self._read(self.sums_path, FILE_SUMS_SCHEMA).select(*FILE_SUMS_SCHEMA.names)
+
+    def lacks_file_sums(self) -> bool:
+        """Whether trips are stored but no sums, as in a store whose first load broke off between the two."""
+        return was_written(self.spark, self.trips_path) and not was_written(self.spark, self.sums_path)
+
     # ---------------------------------------------------------- empty partitions
 
     def clear_trip_files(self, files: Iterable[tuple[str, int, int, str]]) -> None:
         """Empty the trip partitions of (taxi_type, year, month, source_file)."""
         keys = self.trip_partitions("replace")
-        self._clear(self.trips_path, self.read_trips().schema, keys, files)
+        self._clear(self.trips_path, CLEANED_TRIP_SCHEMA, keys, files)
 
     def clear_summary_periods(self, periods: Iterable[tuple[int, int, str]]) -> None:
         """Empty the summary partitions of (year, month, taxi_type)."""
@@ -179,6 +216,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def was_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table lies there, with or without rows."""
+    try:
+        spark.read.schema("any_column int").parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
+
+
 def _check_mode(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
