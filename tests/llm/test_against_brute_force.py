@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tripmill.llm import chat, mixing, url_rules
+from tripmill.llm import byte_bpe, chat, mixing, url_rules, vector_search
 
 
 def test_snapshots_equal_a_comparison_of_all_conversations(spark):
@@ -84,3 +84,14 @@ def test_mix_equals_one_sorted_list_for_each_source(spark):
             more = used - r.size / 2 <= targets[name] - epochs * sizes[name]
             assert got[r.doc_id].target == pytest.approx(targets[name])
             assert got[r.doc_id].taken == (epochs + more) * r.size, (name, r)
+
+
+def test_columns_with_the_names_of_results(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 7), (2, None, "y", 8)], "doc_id long, text string, Token_IDs string, decoded int")
+    rows = {r.doc_id: r for r in byte_bpe.with_byte_bpe(docs).collect()}
+    assert bytes(rows[1].decoded) == b"a b" and len(rows[1]) == 4 and bytes(rows[2].decoded) == b""
+
+    vectors = [(1, [1, 2], 9), (2, [3, 1], 9), (2, [3, 1], 9), (3, [0, 1], 9)]
+    table = spark.createDataFrame(vectors, "vec_id long, vector array<long>, score long").withColumns({"rank": F.lit(5), "query_id": F.lit(5)})
+    found = vector_search.top_k(table, table.where("vec_id = 1"), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 5), (1, 2, 2, 5), (1, 3, 3, 2)]

@@ -27,6 +27,14 @@ def test_stage_returns_documents_unchanged(spark, documents, scratch_dir, name,
     assert stage(spark, documents.where("false"), scratch_dir).count() == 0
 
 
+def test_last_stage_encodes_any_documents(spark, documents, scratch_dir):
+    clashing = documents.withColumns({"token_ids": F.lit("old"), "decoded": F.lit("old"), "n_tokens": F.lit(-1)})
+    rows = {r.doc_id: r for r in corpus_pipeline.encode_tokens(spark, clashing.unionByName(clashing), scratch_dir).collect()}
+    assert len(rows) == documents.count()
+    assert (rows[0].n_tokens, rows[0].token_ids, rows[1].n_tokens) == (0, b"", 0) and rows[3].n_tokens >= 90
+    assert corpus_pipeline.encode_tokens(spark, clashing.where("false"), scratch_dir).count() == 0
+
+
 def test_pipeline_ends_in_tokens(spark, documents, scratch_dir):
     spark.createDataFrame([(3, 0), (4, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     documents.write.parquet(f"{scratch_dir}/documents.parquet")

@@ -212,7 +212,9 @@ class ByteBpe:
 def with_byte_bpe(docs: DataFrame, ranks_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Adds ``token_ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` (binary, read back from the ids).
 
-    A null text is an empty one and has no ids. ``ranks_path`` is read where the job starts.
+    A null text is an empty one and has no ids. ``ranks_path`` is read where the job starts. Existing columns
+    of these names are replaced, and ``keep`` names the others to carry along, all by default. Long texts are
+    encoded whole and repeated rows alike; an empty table stays empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path or default_ranks())))
 

@@ -44,6 +44,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     a null role is ``user`` and a null text empty. Of conversations with the same turns the one with the
     smallest id remains, and ``snapshots`` counts how many there were. Nothing says which rows without a
     ``conv_id`` belong together, so each is a conversation of one turn. An empty table gives no rows.
+    Long texts stay whole, and other columns are left out.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     alone = F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(F.struct("turn", "role", "text")), 256))

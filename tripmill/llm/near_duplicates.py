@@ -168,6 +168,7 @@ def duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataF
     the class, and ``is_first`` marks one document of each. Texts of one to four words are alike only if
     their words are equal; null texts, empty ones and those of white space alone are copies of each other.
     Rows may share a ``doc_id`` or have none: each is a document, and a class without ids has a null ``class_id``.
+    Long texts are compared whole. Other columns are left out, and an empty table gives no rows.
     """
     return _classes(docs.select("doc_id", "text"), least)[1].drop("row")
 

@@ -112,6 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     A null text is empty: its only id is ``end_id``. A null ``doc_id`` comes first; rows that share
     an id stay next to each other, ordered by their texts. An empty table gives a folder without blocks.
+    Long texts are encoded whole. Columns other than ``doc_id`` and ``text`` are not written.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(WordTokenizer(file.read()))

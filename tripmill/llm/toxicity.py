@@ -114,6 +114,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | ConstantModel, keep: l
     """Adds ``score``, 0 to 1, to every document; null and empty texts are scored like any other text without words.
 
     An existing column ``score`` is replaced. ``keep`` names the columns to carry along, all by default.
+    Long texts are scored whole and repeated rows alike; an empty table stays empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, lambda texts: sent.value.score(texts), "score double", keep=keep)

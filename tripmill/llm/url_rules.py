@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", keep: l
 
     ``rule`` names the deciding rule, and ``by_site`` says whether that is a site's rule. A page that
     no rule matches is allowed, and so are null urls and texts that are no urls: their host is empty.
-    Repeated pages are judged each for itself.
+    Repeated pages are judged each for itself, and long urls are searched whole. An empty table stays empty.
     """
     made = {"host", "path", "rule", "verdict", "by_site"}
     kept = [c for c in (pages.columns if keep is None else keep) if c.lower() not in made]

@@ -78,6 +78,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, queries_at_once:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers. Vectors and ids that are
     null take no part, and vectors of another length than the query's don't meet it. Rows with the
     query's own id are left out. Where queries share an id, one of them is searched for.
+    A vector that is repeated among the rows to search is found as often. Other columns are left out, and
+    without queries or vectors there are no rows.
 
     Queries go to the tasks in blocks of about ``queries_at_once``; for each block all vectors are
     read where they lie, and a task returns ``k`` rows per query.
