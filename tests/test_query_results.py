@@ -35,6 +35,20 @@ def test_zone_pairs_count_once(spark, tables):
     assert {r.taxi_type: r.zone_pairs for r in trip_queries.zone_pair_distinct_approx(spark, tables).collect()} == {"yellow": 6, "green": 1}
 
 
+def test_repeated_trips_meet_before_they_are_compared(spark, tmp_path, monkeypatch, capsys):
+    nan, file = float("nan"), f"yellow_{JAN}"
+    rows = [(1, 0.0, file), (1, -0.0, file), (1, nan, file), (1, nan, file), (None, 2.0, file), (None, 2.0, file), (2, None, file), (2, 2.0, file), (2, 2.0, None)]
+    for kind in ("yellow", "green"):
+        spark.createDataFrame(rows if kind == "yellow" else [], "zone long, miles double, source_file string").write.parquet(f"{tmp_path}/{kind}_trips.parquet")
+    monkeypatch.setattr(trip_queries, "ROWS_IN_PARTITION", 4)
+    report = trip_queries.duplicate_trip_report(spark, str(tmp_path))
+    assert {tuple(r) for r in report.collect()} == {(file, 8, 5, 3), (None, 1, 1, 0)}
+    trip_queries.duplicate_trip_report(spark, str(tmp_path)).explain()
+    # Nothing is grouped in the tasks that read the files: the rows are dealt out first.
+    yellow = capsys.readouterr().out.split("FileScan")[0]
+    assert ", 3), REPARTITION_BY_NUM" in yellow[yellow.rindex("HashAggregate") :]
+
+
 def test_fresh_summaries_replace_stored_ones_of_their_period(spark, tables):
     stored = [(2024, 1, "yellow", 3, 1.0, 1.0, 1.0, 1.0, 1.0), (2024, 1, "yellow", 4, 1.0, 1.0, 1.0, 1.0, 1.0), (2024, 1, "green", 5, None, None, None, None, None), (2023, 12, "yellow", 6, 2.0, 2.0, 2.0, 2.0, 2.0)]
     spark.createDataFrame(stored, SUMMARIES).write.parquet(f"{tables}/trip_summaries.parquet")

@@ -21,6 +21,10 @@ from tripmill.operators.summarize import conform_summary, summarize, top_per_gro
 from tripmill.plans.inputs import CANONICAL_TRIP_COLUMNS, cleaned_trips, trips
 from tripmill.sources.tables import trip_tables
 
+#: Rows that a task compares at once. Up to 200 partitions are written without holding rows in memory.
+ROWS_IN_PARTITION = 250_000
+MOST_PARTITIONS = 200
+
 
 # ---------------------------------------------------------------- per-file facts
 
@@ -411,13 +415,16 @@ def late_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: rows, distinct rows over every stored column, and exact repeats.
 
-    Two aggregations: identical rows collapse first (map-side, so a row repeated
-    a million times ships once per task), then the distinct rows are counted per
-    file with another partial aggregate.
+    Identical rows are brought together first, in as many partitions as the table
+    needs for a task to hold few of them; then the distinct rows are counted per
+    file. Tasks that read a file only pass its rows on, however large it is.
     """
     parts = []
     for frame in trip_tables(spark, base_dir):
-        copies = frame.groupBy(*[F.col(f"`{c}`") for c in frame.columns]).agg(
+        # Floating-point keys are left out: the grouping compares them in another form (-0.0 as 0.0).
+        keys = [F.col(f"`{c}`") for c, kind in frame.dtypes if kind not in ("float", "double")]
+        partitions = min(MOST_PARTITIONS, 1 + frame.count() // ROWS_IN_PARTITION)
+        copies = frame.repartition(partitions, *keys).groupBy(*[F.col(f"`{c}`") for c in frame.columns]).agg(
             F.count(F.lit(1)).alias("copies")
         )
         parts.append(
