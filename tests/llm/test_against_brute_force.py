@@ -86,6 +86,19 @@ def test_mix_equals_one_sorted_list_for_each_source(spark):
             assert got[r.doc_id].taken == (epochs + more) * r.size, (name, r)
 
 
+def test_a_mix_leaves_texts_where_they_are(spark, capsys):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", "word " * i) for i in range(90)], "doc_id long, source string, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixing.with_mix(docs, mixing.word_count(), mixing.text_quality(), keep=["doc_id", "text"]).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    nodes = capsys.readouterr().out.split("\n\n")
+    # Only the texts among which a source's budget ends are put in order.
+    assert sum(") Exchange\n" in node and "text#" in node for node in nodes) == 1
+
+
 def test_columns_with_the_names_of_results(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 7), (2, None, "y", 8)], "doc_id long, text string, Token_IDs string, decoded int")
     rows = {r.doc_id: r for r in byte_bpe.with_byte_bpe(docs).collect()}
